@@ -15,6 +15,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fold_text(values: pd.Series) -> pd.Series:
@@ -26,7 +27,7 @@ def fold_text(values: pd.Series) -> pd.Series:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     return fold_text(values)
 
