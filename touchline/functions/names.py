@@ -12,7 +12,10 @@ vectorised (Arrow-batched) pandas UDF; everything around it stays in the JVM.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +30,11 @@ def fold_text(values: pd.Series) -> pd.Series:
     )
 
 
+# Ship this module's functions to executors by value, so the UDF runs on
+# workers that do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     return fold_text(values)
