@@ -43,3 +43,16 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def smallest_value_per_group(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Smallest non-null ``col`` per ``keys`` group (binary, i.e. code-point, order).
+
+    ``min`` of a string has no fixed-width buffer, so Spark would plan the
+    whole aggregation as a sort aggregate over every input row. Taking the
+    distinct ``(keys, col)`` values first is a hash aggregation that shrinks
+    the rows to one per spelling; only that small set is then sorted, by a
+    window (an aggregate on top would let Catalyst drop the distinct again).
+    """
+    spellings = df.select(*keys, col).where(F.col(col).isNotNull()).distinct()
+    return first_per_group(spellings, keys, [F.col(col).asc()])
