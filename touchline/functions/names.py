@@ -40,6 +40,12 @@ def _fold_udf(values: pd.Series) -> pd.Series:
     return fold_text(values)
 
 
+# Folding is deterministic, but marking the UDF otherwise keeps Catalyst
+# from copying it into inferred filters (a join on the folded key implies
+# "key IS NOT NULL"), which would run the Python function twice per row.
+_fold_once = _fold_udf.asNondeterministic()
+
+
 def fold_name(col: Column | str) -> Column:
     """Column expression folding a name into its link key."""
-    return _fold_udf(F.col(col) if isinstance(col, str) else col)
+    return _fold_once(F.col(col) if isinstance(col, str) else col)

@@ -108,44 +108,48 @@ def model_data(stats_unified: DataFrame, values: DataFrame) -> DataFrame:
     return j.select(*FEATURE_NAMES, "market_value_in_eur", "player", "season")
 
 
+def _value_key_counts(values: DataFrame) -> DataFrame:
+    return _value_side(values).groupBy(*LINK_KEYS).agg(
+        F.count(F.lit(1)).alias("value_rows"),
+        F.count("market_value_in_eur").alias("valued_rows"),
+        F.count_distinct("value_player_id").alias("player_ids"))
+
+
+def _stats_key_counts(stats_unified: DataFrame) -> DataFrame:
+    """Statistics rows per link key; incomplete keys form their own groups."""
+    return stats_unified.groupBy(*LINK_KEYS).agg(F.count(F.lit(1)).alias("stats_rows")) \
+        .withColumn("complete", _complete_key())
+
+
 def _key_counts(stats_unified: DataFrame, values: DataFrame) -> DataFrame:
-    """Per statistics link key: statistics rows, value rows, valued rows and ids.
+    """Per statistics link key: statistics rows and the matching value rows.
 
     Both sides are reduced to one row per key before they meet, so a key
-    shared by many rows on both sides never multiplies out.
+    shared by many rows on both sides never multiplies out. Incomplete keys
+    never match (plain equality on NULL is not true).
     """
-    s = stats_unified.where(_complete_key()).groupBy(*LINK_KEYS).agg(
-        F.count(F.lit(1)).alias("stats_rows"))
-    v = _value_side(values).groupBy(*LINK_KEYS).agg(
-        F.count(F.lit(1)).alias("value_rows"),
-        F.count("market_value_in_eur").alias("valued_rows"),
-        F.count_distinct("value_player_id").alias("player_ids"))
-    return s.join(v, LINK_KEYS)
+    return _stats_key_counts(stats_unified).join(_value_key_counts(values), LINK_KEYS, "left")
 
 
 def link_match_rate(stats_unified: DataFrame, values: DataFrame) -> DataFrame:
     """One row: statistics rows, joined rows, matched rows, match rate, ambiguous keys.
 
     Counted from per-key totals: a key with ``s`` statistics rows and ``v``
-    value rows yields ``s * v`` joined rows, so the duplicates of the link
-    are counted without being produced.
+    value rows yields ``s * v`` joined rows (``s`` when unmatched), so the
+    duplicates of the link are counted without being produced.
     """
-    total = stats_unified.agg(F.count(F.lit(1)).alias("stats_rows"))
-    keyed = _key_counts(stats_unified, values).agg(
-        F.sum("stats_rows").alias("matched_stats"),
-        F.sum(F.col("stats_rows") * F.col("value_rows")).alias("pairs"),
-        F.sum(F.col("stats_rows") * F.col("valued_rows")).alias("matched_rows"),
-        F.count_if(F.col("value_rows") >= 2).alias("ambiguous_keys"))
-    j = total.crossJoin(keyed)  # two single-row aggregates
-    joined = F.col("stats_rows") - F.coalesce("matched_stats", F.lit(0)) + F.coalesce("pairs", F.lit(0))
-    matched = F.coalesce("matched_rows", F.lit(0))
-    return j.select(
-        F.col("stats_rows").cast("long"),
-        joined.cast("long").alias("joined_rows"),
-        matched.cast("long").alias("matched_rows"),
-        F.try_divide(matched.cast("double"), joined.cast("double")).alias("match_rate"),
-        F.coalesce("ambiguous_keys", F.lit(0)).cast("long").alias("ambiguous_keys"),
-    )
+    k = _key_counts(stats_unified, values)
+    value_rows = F.coalesce("value_rows", F.lit(0))
+    agg = k.agg(
+        F.coalesce(F.sum("stats_rows"), F.lit(0)).alias("stats_rows"),
+        F.coalesce(F.sum(F.col("stats_rows") * F.greatest(value_rows, F.lit(1))), F.lit(0)).alias("joined_rows"),
+        F.coalesce(F.sum(F.col("stats_rows") * F.coalesce("valued_rows", F.lit(0))), F.lit(0)).alias("matched_rows"),
+        F.count_if(value_rows >= 2).alias("ambiguous_keys"))
+    return agg.select(
+        F.col("stats_rows").cast("long"), F.col("joined_rows").cast("long"),
+        F.col("matched_rows").cast("long"),
+        F.try_divide(F.col("matched_rows").cast("double"), F.col("joined_rows").cast("double")).alias("match_rate"),
+        F.col("ambiguous_keys").cast("long"))
 
 
 def ambiguous_link_keys(stats_unified: DataFrame, values: DataFrame) -> DataFrame:
