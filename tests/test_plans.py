@@ -40,3 +40,16 @@ def test_no_nested_loop_joins_anywhere(spark, sf001):
     for job in jobs:
         plan = _plan(job(spark, sf001))
         assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
+
+
+def test_value_change_lookup_has_no_range_join(spark, sf001):
+    from touchline.plans import transfers
+    plan = _plan(transfers.run_value_change_after_transfer(spark, sf001))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert "Window" in plan
+
+
+def test_club_value_cuts_appearances_before_the_value_join(spark, sf001):
+    plan = _plan(valuations.run_club_value_trajectory(spark, sf001))
+    assert "LeftSemi" in plan
+    assert "NestedLoop" not in plan
