@@ -20,6 +20,10 @@ def build_session(
 
     Adaptive query execution re-plans joins and coalesces or splits shuffle
     partitions at run time, including skewed ones; the web UI stays off.
+    Streaming state (the dedup keys and running totals) lives in RocksDB on
+    the executors' local disks instead of the JVM heap, and each micro-batch
+    checkpoints only its changes, so state can grow past executor memory and
+    is rebuilt from the checkpoint folder when an executor is lost.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +35,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
