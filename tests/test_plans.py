@@ -53,3 +53,14 @@ def test_club_value_cuts_appearances_before_the_value_join(spark, sf001):
     plan = _plan(valuations.run_club_value_trajectory(spark, sf001))
     assert "LeftSemi" in plan
     assert "NestedLoop" not in plan
+
+
+def test_minutes_share_sums_clubs_by_window_not_join(spark, sf001):
+    plan = _plan(leaderboards.run_player_minutes_share(spark, sf001))
+    assert "Window" in plan and "Join" not in plan
+
+
+def test_discipline_aggregates_before_naming_clubs(spark, sf001):
+    plan = _plan(leaderboards.run_discipline_table(spark, sf001))
+    assert "partial_sum" in plan
+    assert "NestedLoop" not in plan
