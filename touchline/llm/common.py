@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources.tables import table_path
 
@@ -48,9 +51,55 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ascii_words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z lower-cased and nothing else changed."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+# Bits of the bitmap that thins out rows before a shuffle (8 MB when broadcast).
+MARK_BITS = 1 << 26
+
+
+def split_by_marks(df: DataFrame, key: Column, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose ``key`` may occur in ``marked`` and rows whose key surely doesn't.
+
+    ``marked`` has one column of the key's type. Its values set bits of a
+    bitmap of fixed size, which is broadcast, so rows without a partner are
+    set aside without a shuffle. The first result can hold rows without a
+    partner too (equal bits), so a join must follow; its size alone depends on
+    how full the bitmap is.
+    """
+    slot = lambda value: F.pmod(F.xxhash64(value), F.lit(MARK_BITS)) + 1
+    bits = (marked.select(slot(marked[0]).alias("_slot"))
+            .groupBy(F.bitmap_bucket_number("_slot").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")))
+    bits = stored(bits, "marks")
+    place = F.bitmap_bit_position("_slot")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    held = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    rows = (df.withColumn("_slot", slot(key)).withColumn("_bucket", F.bitmap_bucket_number("_slot"))
+            .join(F.broadcast(bits), "_bucket", "left").withColumn("_held", held))
+    return rows.filter("_held").select(*df.columns), rows.filter("NOT _held").select(*df.columns)
+
+
+def without_ids(documents: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Documents whose id isn't in ``dropped`` (one column); a document without an id stays.
+
+    Only documents that may be dropped are shuffled.
+    """
+    dropped = dropped.toDF("_dropped")
+    some, rest = split_by_marks(documents, F.col(id_col), dropped)
+    return some.join(dropped, some[id_col] == dropped["_dropped"], "left_anti").unionByName(rest)
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches with a binary column ``text`` into runs of rows with about ``size`` bytes of text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        run = np.cumsum(lengths, dtype=np.int64) // size
+        starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def ascii_words(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text between ASCII white space, with A-Z lower-cased and nothing else changed."""
+    return (text or b"").lower().split()
 
 
 def word_codes(documents: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
