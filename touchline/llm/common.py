@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -130,3 +131,36 @@ def mix64(x: np.ndarray) -> np.ndarray:
     x *= np.uint64(0xD6E8FEB86659FD93)
     x ^= x >> np.uint64(32)
     return x
+
+
+@dataclass
+class HashedValues:
+    """Values by 64-bit key in an open hash table that numpy probes for many keys at once."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def build(cls, keys: np.ndarray, values: np.ndarray) -> HashedValues:
+        """``keys`` must be distinct; key 0 stands for a free place."""
+        size = 1 << max(4, (4 * len(keys)).bit_length())
+        table = cls(np.zeros(size, np.uint64), np.zeros(size, values.dtype))
+        left, at = np.arange(len(keys)), (keys & np.uint64(size - 1)).astype(np.int64)
+        while len(left):
+            free = table.keys[at] == 0
+            table.keys[at[free]] = keys[left[free]]
+            mine = table.keys[at] == keys[left]
+            table.values[at[mine]] = values[left[mine]]
+            left, at = left[~mine], (at[~mine] + 1) & (size - 1)
+        return table
+
+    def get(self, keys: np.ndarray, missing: np.ndarray | float = 0.0) -> np.ndarray:
+        found = np.full(len(keys), missing, self.values.dtype)
+        left, at = np.arange(len(keys)), (keys & np.uint64(len(self.keys) - 1)).astype(np.int64)
+        while len(left):
+            held = self.keys[at]
+            hit = held == keys[left]
+            found[left[hit]] = self.values[at[hit]]
+            more = ~hit & (held != 0)
+            left, at = left[more], (at[more] + 1) & (len(self.keys) - 1)
+        return found
