@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, islice
 
@@ -27,6 +28,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_RUNNING_BLANK = re.compile(r"\s (?:\s|\Z)")
+
 # Parts of a text handled at once, and parts whose tokens a worker remembers.
 # Neither changes a result.
 BLOCK_PARTS = 100_000
@@ -88,6 +91,7 @@ class ByteBpe:
             except UnicodeDecodeError:
                 pass
         self.known = dict(self.whole)
+        self.words: dict[str, tuple[int, ...]] = {}
 
     def _learn(self, parts: list[str]) -> None:
         new = list(set(parts).difference(self.known))
@@ -96,18 +100,40 @@ class ByteBpe:
                 self.known = dict(self.whole)
                 new = list(set(parts).difference(self.known))
             mapped = [p.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters) for p in new]
-            self.known.update(zip(new, self.pieces.encode(mapped), strict=True))
+            self.known.update(zip(new, map(tuple, self.pieces.encode(mapped, num_threads=1)), strict=True))
+
+    def _encode_parts(self, parts: list[str]) -> list[int]:
+        self._learn(parts)
+        return list(chain.from_iterable(map(self.known.__getitem__, parts)))
+
+    def _encode_words(self, words: list[str]) -> list[int]:
+        """Token ids of words that each follow one blank."""
+        new = list(set(words).difference(self.words))
+        if new:
+            if len(self.words) + len(new) > REMEMBERED_PARTS:
+                self.words = {}
+                new = list(set(words))
+            split = [self.split.findall(" " + w) for w in new]
+            self._learn(list(chain.from_iterable(split)))
+            self.words.update((w, tuple(chain.from_iterable(map(self.known.__getitem__, parts))))
+                              for w, parts in zip(new, split, strict=True))
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def encode_blocks(self, text: str) -> Iterator[list[int]]:
-        """Token ids of ``text``, some thousand parts at a time."""
-        if len(text) <= BLOCK_PARTS:
-            blocks = iter([self.split.findall(text)])
-        else:
+        """Token ids of ``text``, some thousand parts at a time.
+
+        A part never reaches over a single blank, so a text can be cut there
+        first and most words are known already. White space that runs on
+        around a blank can form longer parts; such a text is split as a whole.
+        """
+        if _RUNNING_BLANK.search(text):
             found = (m.group() for m in self.split.finditer(text))
-            blocks = iter(lambda: list(islice(found, BLOCK_PARTS)), [])
-        for parts in blocks:
-            self._learn(parts)
-            yield list(chain.from_iterable(map(self.known.__getitem__, parts)))
+            yield from map(self._encode_parts, iter(lambda: list(islice(found, BLOCK_PARTS)), []))
+            return
+        first, *words = text.split(" ")
+        yield self._encode_parts(self.split.findall(first))
+        for start in range(0, len(words), BLOCK_PARTS):
+            yield self._encode_words(words[start:start + BLOCK_PARTS])
 
     def encode(self, text: str | None) -> list[int]:
         return list(chain.from_iterable(self.encode_blocks(text or "")))
