@@ -84,7 +84,7 @@ def hilbert_shards(rows: DataFrame, columns: Sequence[str], key: str, shards: in
 
     Shards are runs along the curve through ``columns``, their numbers of rows
     at most one apart. Ties on the curve are ordered by ``key``, then by all
-    columns. Nulls count as smallest. ``rows`` is stored twice, so it should
+    columns. Nulls count as smallest. ``rows`` is stored several times, so it should
     hold what describes a row rather than long texts.
     """
     kinds = dict(rows.dtypes)
@@ -97,7 +97,7 @@ def hilbert_shards(rows: DataFrame, columns: Sequence[str], key: str, shards: in
 
     # Sorted once over all tasks; a row's place follows from its place in the
     # part and the sizes of the parts before it.
-    ordered = rows.withColumn("_curve", curve_index(cells))
+    ordered = stored(rows.withColumn("_curve", curve_index(cells)), "placed")
     order = ["_curve", key, *[c for c in rows.columns if c != key]]
     ordered = stored(ordered.repartitionByRange(*order).sortWithinPartitions(*order)
                      .withColumn("_row", F.monotonically_increasing_id()), "ordered")
