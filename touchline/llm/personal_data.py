@@ -205,6 +205,7 @@ def fit_field(sequences: list[list[str]], labels: list[list[int]], steps: int =
             pair = np.exp(ahead[:, t - 1, :, None] + moves + (scores[:, t] + behind[:, t])[:, None, :] - total[:, None, None])
             pair -= one[truth[:, t - 1]][:, :, None] * one[truth[:, t]][:, None, :]
             of_moves += np.einsum("nij,n->ij", pair, weight * there[:, t])
+        of_moves[:, 1::2] = of_moves[:, 1::2].sum(axis=0)  # a finding may begin after any other as after plain words
         for values, grown, square in zip((model.weights, model.moves), (slope, of_moves), squares, strict=True):
             grown = grown + 1e-5 * values
             square += grown ** 2

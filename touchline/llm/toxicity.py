@@ -101,11 +101,13 @@ def fit_differences(words: list[bytes], toxic: np.ndarray, ordinary: np.ndarray)
         new = _totals(longer, np.ones(len(kept)))[1].astype(float)
         p = _discounted(before, whole, new, p)[0]
     before, whole = levels[-1]
-    seen, unseen = np.zeros(len(kept)), np.zeros(len(kept))
+    seen, unseen, known = np.zeros(len(kept)), np.zeros(len(kept)), np.ones(len(kept), bool)
     for sign, counts in ((1, toxic), (-1, ordinary)):
         of_class, left = _discounted(before, whole, np.bincount(group, counts[word[told]]), p)
         seen += sign * np.log(of_class)
         unseen += sign * np.log(left)
+        known &= left < 1
+    unseen[~known] = 0  # only a class that knows the context could be surprised, which says nothing
     keys, first = np.unique(np.concatenate([whole, before]), return_index=True)
     return HashedValues.build(keys, np.concatenate([seen, unseen])[first])
 
