@@ -25,7 +25,3 @@ SEED = 42
 # Largest number of rows a dimension table may have to be broadcast to every
 # task of a join. Above it the join shuffles both sides instead.
 BROADCAST_MAX_ROWS = 1_000_000
-
-# Largest report written as one CSV file. One file has one writer, so a larger
-# result is written as ordered part files by all tasks instead.
-SINGLE_FILE_MAX_ROWS = 1_000_000

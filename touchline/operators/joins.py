@@ -11,10 +11,9 @@ from touchline.config import BROADCAST_MAX_ROWS
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
-    Runs a bounded job: it stops counting after ``max_rows + 1`` rows, so the
-    check costs little even on a large input.
+    Every task counts its own rows, so only one number per task is sent on.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

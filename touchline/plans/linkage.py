@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from touchline.functions.names import fold_name
 from touchline.functions.seasons import season_of_date, season_of_label
 from touchline.operators.joins import broadcast_if_small
-from touchline.session import output_root
+from touchline.session import folder_tag, output_root
 from touchline.sources.schemas import FEATURE_NAMES, SCHEMAS
 from touchline.sources.tables import Tables
 
@@ -225,7 +225,7 @@ def run_season_values(spark: SparkSession, root: str) -> DataFrame:
 def run_model_data(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the training table, and its link match rate beside it; return the table."""
     stats, values = _inputs(spark, root)
-    out = out_dir or f"{output_root(spark)}/model_data"
+    out = out_dir or f"{output_root(spark)}/model_data/{folder_tag(root)}"
     model_data(stats, values).write.mode("overwrite").parquet(f"{out}/rows")
     link_match_rate(stats, values).write.mode("overwrite").parquet(f"{out}/link_match_rate")
     return spark.read.parquet(f"{out}/rows")

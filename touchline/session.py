@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +57,11 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def folder_tag(root: str) -> str:
+    """Short name for an input folder, which keeps outputs of different inputs apart."""
+    return hashlib.md5(root.encode()).hexdigest()[:10]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder for streaming checkpoints.
 
