@@ -23,8 +23,8 @@ from touchline.llm.common import HashedValues, ascii_words, mix64, read_document
 from touchline.sources.tables import table_path
 
 # At most about so many labelled texts of each class are learned from.
-TOXIC_SAMPLE = 3_000
-ORDINARY_SAMPLE = 6_000
+TOXIC_SAMPLE = 2_000
+ORDINARY_SAMPLE = 4_000
 
 # Share of a toxic text's words that its own model writes; ordinary words make up the rest.
 EXPRESSIONS = 0.001
