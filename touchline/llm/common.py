@@ -143,7 +143,7 @@ class HashedValues:
     @classmethod
     def build(cls, keys: np.ndarray, values: np.ndarray) -> HashedValues:
         """``keys`` must be distinct; key 0 stands for a free place."""
-        size = 1 << max(4, (4 * len(keys)).bit_length())
+        size = 1 << max(4, (2 * len(keys)).bit_length())
         table = cls(np.zeros(size, np.uint64), np.zeros(size, values.dtype))
         left, at = np.arange(len(keys)), (keys & np.uint64(size - 1)).astype(np.int64)
         while len(left):

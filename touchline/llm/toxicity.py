@@ -38,8 +38,9 @@ def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all words, each word with a blank before and after it; every byte's word and place in it."""
     data = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8).astype(np.uint64)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    word = np.repeat(np.arange(len(words)), sizes)
-    return data, word, np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    starts = (np.cumsum(sizes) - sizes).astype(np.int32)
+    return data, word, np.arange(len(data), dtype=np.int32) - np.repeat(starts, sizes)
 
 
 def _keys(data: np.ndarray, place: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +110,7 @@ def fit_differences(words: list[bytes], toxic: np.ndarray, ordinary: np.ndarray)
         known &= left < 1
     unseen[~known] = 0  # only a class that knows the context could be surprised, which says nothing
     keys, first = np.unique(np.concatenate([whole, before]), return_index=True)
-    return HashedValues.build(keys, np.concatenate([seen, unseen])[first])
+    return HashedValues.build(keys, np.concatenate([seen, unseen])[first].astype(np.float32))
 
 
 def _discounted(before: np.ndarray, whole: np.ndarray, counts: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +195,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
-            blocks = text_blocks([pa.RecordBatch.from_arrays([array], names=["text"])])
+            blocks = text_blocks([pa.RecordBatch.from_arrays([array], names=["text"])], 2_000_000)
             scores = [model.scores(b.column("text").to_pylist()) for b in blocks]
             yield pa.array(np.concatenate([np.zeros(0), *scores]))
 
