@@ -108,6 +108,33 @@ def test_near_duplicates_match_all_pairs(documents, rows, empty):
     assert near_dedup.near_duplicate_groups(empty).count() == 0
 
 
+def independent_edits(copies, seed):
+    """Made-up texts: an original in the middle of independently edited copies, which are less like each other."""
+    draw = random.Random(seed)
+    original = [f"w{seed}x{i}" for i in range(200)]
+    edited = lambda n: " ".join(f"e{n}x{i}" if i in places else w for i, w in enumerate(original)) if (
+        places := set(draw.sample(range(5, 195, 2), 8))) else ""
+    texts = [edited(n) for n in range(copies)]
+    return [*texts[:copies // 2], " ".join(original), *texts[copies // 2:]]
+
+
+def test_independent_edits_join_through_an_original_in_the_middle(spark):
+    table = spark.createDataFrame(list(enumerate(independent_edits(300, 1))), "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicate_groups(table).collect()} == {0}
+
+
+def test_all_groups_of_a_region_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 3_000)
+    texts = independent_edits(60, 2) + independent_edits(40, 3)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    region = table.select(F.lit(1).alias("region"), "doc_id", F.lit(199).alias("n_shingles"))
+    apart = spark.createDataFrame([(1, 0), (2, 0)], "node long, component long")
+    rows = table.select("doc_id", F.col("text").cast("binary").alias("text"))
+    links = near_dedup.links_between_groups(region, apart, rows)
+    found = {r.node: r.component for r in connected_components(links.unionByName(apart.toDF("a", "b"))).collect()}
+    assert found == {i: 0 if i < 61 else 61 for i in range(102) if i not in (0, 61)}
+
+
 def test_components_of_random_links(spark):
     draw = random.Random(1)
     links = [(draw.randint(0, 60), draw.randint(0, 60)) for _ in range(45)] + [(i, i + 1) for i in range(100, 140)]

@@ -4,9 +4,12 @@ A document's set holds its distinct two-word shingles. Signatures are sorted
 in several orders, each starting with other values of the signature. In an
 order, documents with the longest common prefix stand side by side: where
 many documents share a prefix, neighbours agree in a deeper one, and where few
-do, a short one is enough. Neighbours are candidates, and so is the smallest
-document of the region that shares the shortest allowed prefix. Candidates are
-confirmed on the full sets of shingles.
+do, a short one is enough. Neighbours are candidates, and so are the smallest
+document of the region that shares the shortest allowed prefix and the one that
+shares most regions with others, mostly the original of independent edits.
+Candidates are confirmed on the full sets of shingles. Where a region is larger
+than the neighbours cover and still holds several groups, all its documents of
+different groups are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ MORE_DEPTH = 2
 # Neighbours on one side that a document is compared with in each order.
 NEIGHBOURS = 4
 
+# Shingles on each side of a comparison within one task, on average.
+BLOCK_SHINGLES = 200_000
+
 _VALUES = ORDERS * MIN_DEPTH
 _FACTORS = np.random.default_rng(8).integers(0, 2**63, _VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -113,6 +119,76 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _confirm, "a long, b long")
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_blocks(batches, 2_000_000):
+        shingles, sizes = shingle_sets(batch.column("text").to_pylist())
+        ends = np.cumsum(sizes).tolist()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([shingles[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)], pa.binary())],
+            names=["doc_id", "shingles"])
+
+
+def joining_links(ids: np.ndarray, groups: np.ndarray, outside: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join all groups which similar documents connect, where one of the two is ``outside``.
+
+    Each outside document is compared with all others until one group is left.
+    Documents made of common shingles come first, since they join most.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    common = np.add.reduceat(np.bincount(codes)[codes], starts) / sizes
+    groups, held, links = groups.copy(), np.zeros(codes.max() + 1, bool), []
+    for i in sorted(np.flatnonzero(outside).tolist(), key=lambda i: -common[i]):
+        others = groups != groups[i]
+        if not others.any():
+            break
+        own = codes[starts[i]:starts[i] + sizes[i]]
+        held[own] = True
+        both = np.add.reduceat(held[codes], starts, dtype=np.int64)
+        held[own] = False
+        similar = np.flatnonzero(others & (100 * both >= LINK_PERCENT * (sizes + sizes[i] - both)))
+        joined, first = np.unique(groups[similar], return_index=True)
+        links += [(int(ids[i]), int(ids[j])) for j in similar[first]]
+        groups[np.isin(groups, joined)] = groups[i]
+    return links
+
+
+def _join_block(table: pa.Table) -> pa.Table:
+    links = joining_links(table.column("doc_id").to_numpy(), table.column("component").to_numpy(),
+                          table.column("outside").to_numpy(), [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()])
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def links_between_groups(crowded: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame | None:
+    """Links between documents of one region (``crowded``) that ``groups`` leaves apart; none if no region has such documents.
+
+    Two documents of different groups aren't both in the region's largest
+    group, so it is enough to compare the documents outside it with all. Both
+    sides are split into blocks, and each pair of blocks is one task's work.
+    """
+    members = crowded.join(groups, crowded["doc_id"] == groups["node"], "left").select(
+        "region", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    sizes = members.groupBy("region", "component").agg(F.sum("n_shingles").alias("size"))
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    mixed = stored(sizes.groupBy("region").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), blocks(F.sum("size")).alias("blocks"),
+        blocks(F.sum("size") - F.max("size")).alias("outside_blocks")).filter("outside_blocks > 0"), "mixed-regions")
+    if mixed.isEmpty():
+        return None
+    members = stored(split_by_marks(members, F.col("region"), mixed.select("region"))[0].join(mixed, "region"), "apart")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    columns = ["region", "doc_id", "component"]
+    placed = members.select(*columns, F.lit(False).alias("outside"), every("outside_blocks").alias("i"), block("blocks").alias("j")).unionByName(
+        members.filter("component != largest").select(
+            *columns, F.lit(True).alias("outside"), block("outside_blocks").alias("i"), every("blocks").alias("j")))
+    ids = members.select("doc_id").distinct()
+    sets = split_by_marks(rows, F.col("doc_id"), ids)[0].mapInArrow(_sets, "doc_id long, shingles binary").filter(
+        F.length("shingles") > 0)
+    return placed.join(sets, "doc_id").groupBy("region", "i", "j").applyInArrow(_join_block, "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of near-duplicates of every row.
 
@@ -137,8 +213,9 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     in_order = in_region.orderBy("rest", "doc_id")
     near = [F.lag(F.struct("doc_id", "n_shingles"), i).over(in_order) for i in range(1, NEIGHBOURS + 1)]
     hub = F.min(F.struct("doc_id", "n_shingles")).over(in_region)
-    neighbours = (firsts.select("doc_id", "n_shingles", "signature")
-                  .mapInArrow(_orders, "region long, rest long, doc_id long, n_shingles long")
+    places = firsts.select("doc_id", "n_shingles", "signature").mapInArrow(
+        _orders, "region long, rest long, doc_id long, n_shingles long")
+    neighbours = (places
                   .select("doc_id", "n_shingles", F.array(hub, *near).alias("near"))
                   .select("doc_id", "n_shingles", F.posexplode("near").alias("place", "other")))
     small = F.least("n_shingles", "other.n_shingles")
@@ -147,7 +224,17 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
                   .filter(100 * small >= LINK_PERCENT * large)
                   .groupBy(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b"))
                   .agg(F.max(F.col("place") == 0).alias("hub")))
-    candidates = stored(candidates, "candidates")
+
+    # Neighbours are all others in regions of up to NEIGHBOURS + 1 documents.
+    large_regions = stored(places.groupBy("region").agg(F.count("*").alias("members")).filter(
+        F.col("members") > NEIGHBOURS + 1), "large-regions")
+    crowded = split_by_marks(places.select("region", "doc_id", "n_shingles"), F.col("region"), large_regions.select("region"))[0]
+    crowded = stored(crowded.join(large_regions, "region"), "crowded")
+    met = crowded.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    centres = crowded.join(met, "doc_id").groupBy("region").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+    central = crowded.join(centres, "region").filter("doc_id != centre").select(
+        F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b"), F.lit(False).alias("hub"))
+    candidates = stored(candidates.unionByName(central.distinct()), "candidates")
 
     ids = candidates.select("a").union(candidates.select("b")).distinct()
     texts, _ = split_by_marks(rows, F.col("doc_id"), ids)
@@ -159,12 +246,17 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     groups = connected_components(links)
     of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
     apart = candidates.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(
-        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").distinct()
     links = links.unionByName(confirmed(apart, texts))
 
     equal = linkable.join(sets.filter("rows > 1").select("first_id", *same_set), same_set).filter(
         "doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = connected_components(links.unionByName(equal))
+    more = links_between_groups(crowded, groups, rows)
+    if more is not None:
+        more = stored(more, "more-links")
+        if not more.isEmpty():
+            groups = connected_components(groups.toDF("a", "b").unionByName(more))
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, sketches["doc_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
