@@ -253,6 +253,17 @@ def test_forest_tells_credentials_from_numbers(spark, empty):
     assert secrets.secret_findings(empty).count() == 0
 
 
+def test_findings_stand_anywhere_in_a_word(spark):
+    """Made-up credentials."""
+    keys = ["ab12cd34ef56ab12cd34", "QUJDREVGR0hJSktM1234==", "eyJhbGci1.eyJzdWIi2.c2lnbmF0dXJl3", "98fe76dc54ba98fe76dc"]
+    texts = [f'token = "{keys[0]}"### next', f'{{"password":"{keys[1]}","token":"{keys[2]}","n":1}}',
+             f"https://example.com/?token={keys[0]}&key={keys[3]}#top", f"ends with {keys[3]}.", "漢字" * 50_000 + keys[0]]
+    found = secrets.findings(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
+    assert sorted((r.doc_id, r.finding, r.before) for r in found.collect()) == sorted([
+        (0, keys[0], "="), (1, keys[1], "password="), (1, keys[2], "token="), (2, keys[0], "token="), (2, keys[3], "key="),
+        (3, keys[3], "with"), (4, keys[0], "")])
+
+
 def test_curve_visits_neighbouring_cells(spark):
     cells = spark.range(256).select(*[F.expr(f"cast(id div {4 ** i} % 4 as int)").alias(f"x{i}") for i in range(4)])
     walk = cells.withColumn("place", sharding.curve_index([F.col(f"x{i}") for i in range(4)], 2)).orderBy("place").collect()

@@ -1,6 +1,6 @@
 """Find credentials in texts and remove false findings with a random forest.
 
-Every long word part that holds a digit is a finding. The forest judges it by
+Every long run of credential characters that holds a digit is a finding. The forest judges it by
 its length, how often the kind of character changes, how much of it reads like
 words of a dictionary, the path of its document and the words around it. It is
 learned from labelled findings.
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from touchline.llm.common import read_documents, stored
 
-# A finding stands at the end of a word, after a quote or an assignment, if any.
-FINDING = r"""(?:^|[=:"'(\[])([A-Za-z0-9+/_-]{12,})["')\],.;:!?]*$"""
+# A run of credential characters, with dots inside and padding at its end, and the name that it is assigned to, if any.
+# The name is bounded so that long words without blanks take linear time.
+FINDING = (r"""(?:([\p{L}_./+-]{1,40}|[\p{L}0-9_./+-]{1,11})["']?[=:]["']?)?"""
+           r"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-](?:={1,2}(?![A-Za-z0-9+/_=-]))?)")
 
 # At most about so many labelled findings are learned from.
 LABELLED_FINDINGS = 20_000
@@ -37,17 +39,18 @@ def findings(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
                               F.col(text_col).alias("text"))
              .filter(F.col("text").rlike("[0-9]"))
              .select("doc_id", "path", F.split("text", r"\s+").alias("words")))
-    found = F.filter(F.transform("words", lambda word, i: F.struct(i.alias("place"), word.alias("word"))),
-                     lambda x: (F.length(x["word"]) >= 12) & x["word"].rlike("[0-9]") & x["word"].rlike(FINDING))
+    long = F.filter(F.transform("words", lambda word, i: F.struct(i.alias("place"), word.alias("word"))),
+                    lambda x: (F.length(x["word"]) >= 12) & x["word"].rlike("[0-9]"))
     plain = lambda word: F.coalesce(F.lower(F.regexp_replace(word, r"[^\p{L}=:]", "")), F.lit(""))
-    near = lambda by: plain(F.get("words", F.col("found.place") + by))
-    finding = F.regexp_extract("found.word", FINDING, 1)
-    name = F.regexp_extract("found.word", r"^([\p{L}_-]+)[=:]", 1)
-    return (words.withColumn("found", F.explode(found))
-            .select("doc_id", "path", F.col("found.place").alias("place"), finding.alias("finding"),
+    near = lambda by: plain(F.get("words", F.col("long.place") + by))
+    all_of = lambda group: F.regexp_extract_all("long.word", F.lit(FINDING), group)
+    name = F.col("found.name")
+    return (words.withColumn("long", F.explode(long))
+            .withColumn("found", F.explode(F.arrays_zip(all_of(1).alias("name"), all_of(2).alias("finding"))))
+            .filter(F.col("found.finding").rlike("[0-9]"))
+            .select("doc_id", "path", F.col("long.place").alias("place"), F.col("found.finding").alias("finding"),
                     F.when(name != "", F.concat(plain(name), F.lit("="))).otherwise(near(-1)).alias("before"),
-                    F.when(name != "", near(-1)).otherwise(near(-2)).alias("further_before"), near(1).alias("after"))
-            .filter(F.col("finding").rlike("[0-9]")))
+                    F.when(name != "", near(-1)).otherwise(near(-2)).alias("further_before"), near(1).alias("after")))
 
 
 def letter_groups(text: Column) -> Column:
@@ -77,7 +80,7 @@ def label_by_format(found: DataFrame) -> DataFrame:
     """Findings with a ``label`` where the format tells: 1 for keys of known form or given a credential's name, 0 for plain numbers and dates."""
     named = F.concat_ws(" ", "further_before", "before").rlike("password|passwd|secret|token|apikey|credential")
     key = F.col("finding").rlike("^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,})$")
-    number = F.col("finding").rlike("^[0-9/_+-]+$")
+    number = F.col("finding").rlike("^[0-9/_+.-]+$")
     return found.withColumn("label", F.when(number, 0.0).when(key | named, 1.0)).filter("label IS NOT NULL")
 
 
@@ -105,7 +108,7 @@ def secret_findings(documents: DataFrame, labelled: DataFrame | None = None, id_
                     text_col: str = "text", path_col: str = "source") -> DataFrame:
     """All findings of all whole texts, each with the forest's verdict.
 
-    Returns ``doc_id``, ``path``, ``place`` (number of the word), ``finding_sha256``
+    Returns ``doc_id``, ``path``, ``place`` (number of the word, which can hold several), ``finding_sha256``
     (credentials aren't written out again), ``length``, ``score`` and
     ``secret``. ``labelled`` holds findings with a ``label``; by default those
     whose format tells are taken. Null and empty texts have no findings; ids
