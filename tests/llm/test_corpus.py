@@ -9,6 +9,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,24 @@ def test_scores_match_exact_unigrams_and_prefer_seen_passages(documents, rows, e
     assert language_model.score_texts(empty, train).count() == 0
 
 
+def test_filter_holds_every_count_from_one_up():
+    grams = language_model.mix64(np.arange(1, 4_001, dtype="uint64"))
+    counts = np.arange(4_000) % 40 + 1
+    part, rest = language_model.split_grams(grams, 3)
+    held = {i: language_model.fill_part(i, rest[part == i], counts[part == i]) for i in range(3)}
+    found = language_model.CountFilter.of(held, 3).counts(grams)
+    assert (found >= counts / 2 ** 0.5).all() and (found[counts == 1] == 1).mean() > 0.9
+
+
+def test_scores_are_the_same_when_grams_are_sent_to_the_filter(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 1_000)
+    scores = lambda: sorted((r.n_tokens, r.n_known, round(r.score, 6)) for r in language_model.score_texts(
+        documents, F.col("doc_id") % 5 != 0).collect())
+    broadcast = scores()
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
+    assert scores() == broadcast
+
+
 def test_fingerprints_follow_edits(documents, rows, empty):
     found = fingerprints.edited_fingerprints(documents).collect()
     assert len(found) == len(rows)
