@@ -283,6 +283,14 @@ def test_findings_stand_anywhere_in_a_word(spark):
         (3, keys[3], "with"), (4, keys[0], "")])
 
 
+def test_dictionary_is_the_same_for_a_repeated_corpus(spark):
+    """Made-up findings."""
+    found = spark.createDataFrame([("token1234567", "the token", "a", "was")] + [("abcdefgh1234", "plain words", "a", "b")] * 3,
+                                  "finding string, before string, further_before string, after string")
+    shares = lambda table: {(r.finding, r.dictionary) for r in secrets.with_numbers(table).collect()}
+    assert shares(found) == shares(found.crossJoin(spark.range(30)).drop("id"))
+
+
 def test_curve_visits_neighbouring_cells(spark):
     cells = spark.range(256).select(*[F.expr(f"cast(id div {4 ** i} % 4 as int)").alias(f"x{i}") for i in range(4)])
     walk = cells.withColumn("place", sharding.curve_index([F.col(f"x{i}") for i in range(4)], 2)).orderBy("place").collect()

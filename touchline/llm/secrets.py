@@ -24,8 +24,9 @@ FINDING = (r"""(?:([\p{L}_./+-]{1,40}|[\p{L}0-9_./+-]{1,11})["']?[=:]["']?)?"""
 # At most about so many labelled findings are learned from.
 LABELLED_FINDINGS = 20_000
 
-# A group of three letters belongs to the dictionary if it occurs so often in words around findings.
-COMMON_LETTERS = 20
+# A group of three letters belongs to the dictionary if it makes up so much of all groups in words around findings:
+# its share if all possible groups were equally frequent.
+COMMON_SHARE = 1 / 26 ** 3
 
 TREES = 30
 
@@ -62,8 +63,10 @@ def with_numbers(found: DataFrame) -> DataFrame:
     """Findings with the numbers that the forest judges by."""
     around = found.select(F.explode(F.array("before", "further_before", "after")).alias("word"))
     common = (around.select(F.explode(letter_groups(F.col("word"))).alias("letters")).groupBy("letters")
-              .agg(F.count("*").alias("n")).filter(F.col("n") >= COMMON_LETTERS)
-              .agg(F.collect_set("letters").alias("common")))  # 26 ** 3 groups at most
+              .agg(F.count("*").alias("n"))
+              .agg(F.sum("n").alias("all"), F.collect_list(F.struct("letters", "n")).alias("groups"))  # 26 ** 3 groups at most
+              .select(F.transform(F.filter("groups", lambda g: g["n"] >= COMMON_SHARE * F.col("all")),
+                                  lambda g: g["letters"]).alias("common")))
     text = F.col("finding")
     size = F.length(text)
     groups = letter_groups(text)
