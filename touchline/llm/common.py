@@ -52,6 +52,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_fraction(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that follows from ``keys``, evenly spread: rows below ``share`` are a sample of that share."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+
+
 # Bits of the bitmap that thins out rows before a shuffle (8 MB when broadcast).
 MARK_BITS = 1 << 26
 
