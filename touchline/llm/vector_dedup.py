@@ -36,6 +36,8 @@ SAMPLE_NUMBERS = 4_000_000
 MAX_CELLS = 2048
 # Vectors in one block of a cell; a task compares two blocks at a time.
 BLOCK = 2048
+# The parts of a cell: its own vectors outside the core, those in the core, and vectors of other cells.
+OTHERS, CORE, VISITORS = range(3)
 
 PLACED = "id long, unit binary, home int, cells array<int>, core boolean"
 FOUND = "id long, links long, least long"
@@ -134,7 +136,7 @@ def compare_blocks(table: pa.Table, similarity: float) -> pa.Table:
         part = left[start:start + 512]
         i, j = np.nonzero(units[part] @ units[right].T >= similarity)
         i, j = part[i], right[j]
-        keep = (ids[i] != ids[j]) & ((home[i] == cell) | (home[j] == cell))
+        keep = ids[i] != ids[j]
         if first == second:
             keep &= i < j
         i, j = i[keep], j[keep]
@@ -171,16 +173,23 @@ def links_of_one_length(usable: DataFrame, count: int, length: int, similarity:
     within = (core.join(F.broadcast(sizes), "cell").filter("size > own")
               .select("id", (F.col("own") * (F.col("size") - F.col("own"))).alias("links"), "least"))
 
-    members = placed.withColumn("cell", F.explode("cells")).withColumn("core", F.expr("core AND cell = home"))
-    # At most MAX_CELLS rows: the number of blocks that each cell's core and its other members fill.
-    blocks = members.groupBy("cell").agg(F.ceil(F.count_if(~F.col("core")) / BLOCK).cast("int").alias("loose_blocks"),
-                                         F.ceil(F.count_if("core") / BLOCK).cast("int").alias("core_blocks"))
-    spread = F.pmod(F.xxhash64("id", "cell"), F.when(F.col("core"), F.col("core_blocks")).otherwise(F.col("loose_blocks")))
-    blocked = (members.join(F.broadcast(blocks), "cell").filter("loose_blocks > 0")
-               .withColumn("block", (spread + F.when(F.col("core"), F.col("loose_blocks")).otherwise(0)).cast("int")))
-    partners = F.when(F.col("core"), F.sequence(F.lit(0), F.col("loose_blocks") - 1)).otherwise(
-        F.sequence(F.lit(0), F.col("loose_blocks") + F.col("core_blocks") - 1))
-    compared = (blocked.withColumn("partner", F.explode(partners))
+    members = placed.withColumn("cell", F.explode("cells")).withColumn(
+        "part", F.when(F.col("cell") != F.col("home"), VISITORS).when(F.col("core"), CORE).otherwise(OTHERS))
+    # At most MAX_CELLS rows: the first block of each part of a cell, with the blocks numbered through.
+    filled = lambda part: F.ceil(F.count_if(F.col("part") == part) / BLOCK).cast("int")
+    blocks = (members.groupBy("cell").agg(filled(OTHERS).alias("core_from"), filled(CORE).alias("core_blocks"),
+                                          filled(VISITORS).alias("visitor_blocks"))
+              .select("cell", "core_from", (F.col("core_from") + F.col("core_blocks")).alias("visitors_from"), "visitor_blocks")
+              .withColumn("end", F.col("visitors_from") + F.col("visitor_blocks")))
+    first = F.when(F.col("part") == OTHERS, 0).when(F.col("part") == CORE, F.col("core_from")).otherwise(F.col("visitors_from"))
+    after = (F.when(F.col("part") == OTHERS, F.col("core_from")).when(F.col("part") == CORE, F.col("visitors_from"))
+             .otherwise(F.col("end")))
+    # Within the core all pairs are known to be alike; two visitors meet in the home cell of one of them.
+    partners = F.filter(F.sequence(F.lit(0), "end"), lambda block: (block < F.col("end")) & (
+        (F.col("part") == OTHERS) | (block < first) | (block >= after)))
+    compared = (members.join(F.broadcast(blocks), "cell")
+                .withColumn("block", (first + F.pmod(F.xxhash64("id", "cell"), after - first)).cast("int"))
+                .withColumn("partner", F.explode(partners))
                 .select("id", "unit", "home", "cells", "cell", "block",
                         F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"))
                 .groupBy("cell", "first", "second")
