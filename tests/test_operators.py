@@ -1,6 +1,7 @@
 import random
 from datetime import date, timedelta
 
+from touchline.operators.audit import table_audit
 from touchline.operators.asof import bracket_by_date
 
 
@@ -33,3 +34,9 @@ def test_bracket_by_date_matches_brute_force_on_random_histories(spark):
     rows = sorted((tuple(r) for r in got.collect()), key=repr)
     assert rows == _brute_force(points, history)
     assert len(rows) == len({p for p in points if p[0] is not None and p[1] is not None})
+
+
+def test_audit_tells_nulls_and_places_apart(spark):
+    rows = [(None, 1), (1, None), (1, None), (1, 1), (None, None), (None, None), (None, None)]
+    found = table_audit("t", spark.createDataFrame(rows, "a long, b long"), ["a"]).first()
+    assert tuple(found) == ("t", 7, 2, 4, 3)

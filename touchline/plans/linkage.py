@@ -24,9 +24,10 @@ from pyspark.sql import types as T
 from touchline.functions.names import fold_name
 from touchline.functions.seasons import season_of_date, season_of_label
 from touchline.operators.joins import broadcast_if_small
-from touchline.session import folder_tag, output_root
+from touchline.session import cut_lineage, folder_tag, output_root
 from touchline.sources.schemas import FEATURE_NAMES, SCHEMAS
 from touchline.sources.tables import Tables
+from touchline.sources.versions import Versions
 
 LINK_KEYS = ["player_clean", "born", "season_start_year"]
 STAT_ID_COLUMNS = ["player", "nation", "squad", "comp", "born", "season"]
@@ -208,7 +209,8 @@ def feature_null_counts(data: DataFrame) -> DataFrame:
         "f.feature", F.col("rows").cast("long"), F.col("f.null_rows").cast("long").alias("null_rows"))
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def linked_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Season statistics and season values as they are linked."""
     t = Tables(spark, root)
     return season_stats_unified(t.season_stats), season_values(t.player_valuations, t.players)
 
@@ -224,23 +226,25 @@ def run_season_values(spark: SparkSession, root: str) -> DataFrame:
 
 def run_model_data(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the training table, and its link match rate beside it; return the table."""
-    stats, values = _inputs(spark, root)
-    out = out_dir or f"{output_root(spark)}/model_data/{folder_tag(root)}"
-    model_data(stats, values).write.mode("overwrite").parquet(f"{out}/rows")
-    link_match_rate(stats, values).write.mode("overwrite").parquet(f"{out}/link_match_rate")
-    return spark.read.parquet(f"{out}/rows")
+    stats, values = (cut_lineage(df) for df in linked_inputs(spark, root))  # both results need both
+    versions = Versions(spark, out_dir or f"{output_root(spark)}/model_data/{folder_tag(root)}")
+    target = versions.new()
+    model_data(stats, values).write.parquet(f"{target}/rows")
+    link_match_rate(stats, values).write.parquet(f"{target}/link_match_rate")
+    versions.publish(target)
+    return spark.read.parquet(f"{target}/rows")
 
 
 def run_link_match_rate(spark: SparkSession, root: str) -> DataFrame:
-    return link_match_rate(*_inputs(spark, root))
+    return link_match_rate(*linked_inputs(spark, root))
 
 
 def run_ambiguous_link_keys(spark: SparkSession, root: str) -> DataFrame:
-    return ambiguous_link_keys(*_inputs(spark, root))
+    return ambiguous_link_keys(*linked_inputs(spark, root))
 
 
 def run_unlinked_stat_rows(spark: SparkSession, root: str) -> DataFrame:
-    return unlinked_stat_rows(*_inputs(spark, root))
+    return unlinked_stat_rows(*linked_inputs(spark, root))
 
 
 def run_player_name_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +260,7 @@ def run_multi_stint_players(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_feature_null_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feature_null_counts(model_data(*_inputs(spark, root)))
+    return feature_null_counts(model_data(*linked_inputs(spark, root)))
 
 
 # Reference SQL. DuckDB has no NFKD normalisation; strip_accents plus the

@@ -62,6 +62,11 @@ def folder_tag(root: str) -> str:
     return hashlib.md5(root.encode()).hexdigest()[:10]
 
 
+def report_folder(spark: SparkSession, root: str) -> str:
+    """Where the reports on the tables in ``root`` are exported."""
+    return f"{output_root(spark)}/reports/{folder_tag(root)}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder for streaming checkpoints.
 

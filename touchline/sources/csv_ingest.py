@@ -10,14 +10,17 @@ the declared types by name, and a missing required column is an error.
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.sources.files import hadoop_path
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import MissingColumnError
 
@@ -25,8 +28,16 @@ MISSING_MARKERS = ("", "NA", "N/A", "None", "null", "NULL", "NaN", "nan")
 
 
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names of one file; Spark reads only its first line for this."""
-    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
+    """Column names of one file, compressed or not; nothing but its beginning is read."""
+    jvm = spark.sparkContext._jvm
+    fs, hpath = hadoop_path(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(hpath)
+    stream = fs.open(hpath)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return tuple(next(csv.reader([(lines.readLine() or "").removeprefix("\ufeff")]), ()))
+    finally:
+        lines.close()
 
 
 def _typed(col: str, dtype: T.DataType):
@@ -54,27 +65,30 @@ def _typed(col: str, dtype: T.DataType):
 
 def read_csv_table(spark: SparkSession, paths: str | Sequence[str], table: str,
                    renames: dict[str, str] | None = None,
-                   required: Sequence[str] | None = None) -> DataFrame:
+                   required: Sequence[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Read headered CSV files into the declared schema of ``table``.
 
     ``paths`` may hold globs. ``renames`` maps source headers to the
     library's column names (for example ``Matches Played`` to
-    ``matches_played``). Listing files and reading one header line per file
-    are the only driver-side steps; the rows are read by Spark.
+    ``matches_played``). Large files are split over tasks; ``multi_line``
+    allows line breaks inside quoted values, at the price of one task per file.
+    Empty files are skipped. No Spark job runs for the headers: the driver reads
+    the first line of many files at once.
     """
     renames = renames or {}
-    listing = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
-    files = sorted(listing.inputFiles())
-    if not files:
-        raise FileNotFoundError(f"no files match {paths}")
+    files = sorted(spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles())
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in files:
-        groups[_header(spark, f)].append(f)
+    with ThreadPoolExecutor(16) as pool:
+        for path, header in zip(files, pool.map(lambda path: _header(spark, path), files), strict=True):
+            if header:
+                groups[header].append(path)
+    if not groups:
+        raise FileNotFoundError(f"no files with a header match {paths}")
     frames = []
     for header, group in groups.items():
         schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
         df = (spark.read.option("header", True).option("enforceSchema", False)
-              .option("multiLine", True).option("escape", '"')
+              .option("multiLine", multi_line).option("escape", '"')
               .schema(schema).csv(group))
         frames.append(df.toDF(*[renames.get(h, h) for h in header]))
     raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
