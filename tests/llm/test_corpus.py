@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from touchline.llm import (byte_bpe, exact_dedup, fingerprints, language_model, mixing, near_dedup, personal_data, secrets,
                            sharding, toxicity)
-from touchline.llm.common import without_ids
+from touchline.llm.common import hash_fraction, without_ids
 from touchline.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _slot string"
@@ -70,8 +70,35 @@ def test_duplicate_groups_match_a_dictionary_of_texts(documents, rows, empty):
 def test_one_row_of_each_text_stays_with_all_columns(documents, rows):
     left = exact_dedup.drop_duplicates(documents)
     assert left.columns == documents.columns
-    texts = [lowered(r.text) for r in left.collect()]
+    kept = left.collect()
+    texts = [lowered(r.text) for r in kept]
     assert sorted(texts) == sorted({lowered(r[1]) for r in rows})
+    assert {tuple(r) for r in kept} <= set(rows)  # no column changes, whatever its name
+
+
+def test_repeated_ids_lose_no_text(spark):
+    """Made-up texts: id 1 stands for two, one of which has a copy."""
+    copied, single = " ".join(WORDS), " ".join(reversed(WORDS))
+    table = spark.createDataFrame([(1, copied), (1, single), (0, copied), (2, copied)], "doc_id long, text string")
+    left = {tuple(r) for r in exact_dedup.drop_duplicates(table).collect()}
+    assert left == {(1, single), (2, copied)}
+    near = spark.createDataFrame([(1, copied + " new"), (1, single), (0, copied), (2, copied)], "doc_id long, text string")
+    assert {tuple(r) for r in near_dedup.drop_near_duplicates(near).collect()} == {(0, copied), (1, copied + " new"), (1, single)}
+
+
+def test_different_texts_under_one_key_are_chained(spark, monkeypatch):
+    """Made-up texts whose keys all collide."""
+    monkeypatch.setattr(exact_dedup, "text_key", lambda text: F.lit(7).cast("long"))
+    texts = ["a", "b", "A", "c", "b", "b"]
+    found = exact_dedup.duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {0: (2, 2), 1: (5, 3), 2: (2, 2), 3: (3, 1), 4: (5, 3), 5: (5, 3)}
+    assert len({r.chain for r in found}) == 3 and len({r.bucket for r in found}) == 1
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    drawn = spark.range(1_000_000).filter(hash_fraction("id") < 1e-4).count()
+    assert 50 < drawn < 200
+    assert spark.range(1).select((hash_fraction(F.lit(3)) / 1e12 < 1e-11)).first()[0]  # shares far below a millionth count
 
 
 def test_directory_doubles_until_no_bucket_is_overfull():
@@ -318,8 +345,14 @@ def test_rates_reach_the_target_weights(spark):
 
 
 def test_pipeline_keeps_one_clean_document_of_each_text(spark, tmp_path, rows):
-    spark.createDataFrame(rows, SCHEMA).drop("_slot").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in found.select("doc_id").collect()} >= set(range(5, 40)) - {3}
     assert found.columns == ["doc_id", "n_tokens", "token_ids"]
+
+
+def test_pipeline_takes_an_empty_table(spark, tmp_path, empty):
+    empty.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -90,6 +90,7 @@ class ByteBpe:
                 self.whole[token.decode()] = (rank,)
             except UnicodeDecodeError:
                 pass
+        self.ids = list(range(len(tokens) + 1))  # remembered parts share these numbers
         self.known = dict(self.whole)
         self.words: dict[str, tuple[int, ...]] = {}
 
@@ -100,7 +101,9 @@ class ByteBpe:
                 self.known = dict(self.whole)
                 new = list(set(parts).difference(self.known))
             mapped = [p.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters) for p in new]
-            self.known.update(zip(new, map(tuple, self.pieces.encode(mapped, num_threads=1)), strict=True))
+            same = self.ids.__getitem__
+            self.known.update((part, tuple(map(same, ids))) for part, ids in zip(
+                new, self.pieces.encode(mapped, num_threads=1), strict=True))
 
     def _encode_parts(self, parts: list[str]) -> list[int]:
         self._learn(parts)
@@ -115,7 +118,8 @@ class ByteBpe:
                 new = list(set(words))
             split = [self.split.findall(" " + w) for w in new]
             self._learn(list(chain.from_iterable(split)))
-            self.words.update((w, tuple(chain.from_iterable(map(self.known.__getitem__, parts))))
+            self.words.update((w, self.known[parts[0]] if len(parts) == 1 else
+                               tuple(chain.from_iterable(map(self.known.__getitem__, parts))))
                               for w, parts in zip(new, split, strict=True))
         return list(chain.from_iterable(map(self.words.__getitem__, words)))
 

@@ -52,6 +52,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def helper_names(*names: str) -> list[str]:
+    """Names for columns added to a table of unknown columns, different each time, so that none can clash."""
+    return [f"{name}_{uuid.uuid4().hex}" for name in names]
+
+
 def hash_fraction(*keys: Column | str) -> Column:
     """A number from 0 up to 1 that follows from ``keys``, evenly spread: rows below ``share`` are a sample of that share."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
@@ -70,17 +75,18 @@ def split_by_marks(df: DataFrame, key: Column, marked: DataFrame) -> tuple[DataF
     partner too (equal bits), so a join must follow; its size alone depends on
     how full the bitmap is.
     """
+    number, bucket, bits = helper_names("number", "bucket", "bits")
     slot = lambda value: F.pmod(F.xxhash64(value), F.lit(MARK_BITS)) + 1
-    bits = (marked.select(slot(marked[0]).alias("_slot"))
-            .groupBy(F.bitmap_bucket_number("_slot").alias("_bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")))
-    bits = stored(bits, "marks")
-    place = F.bitmap_bit_position("_slot")
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    maps = (marked.select(slot(marked[0]).alias(number))
+            .groupBy(F.bitmap_bucket_number(number).alias(bucket))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias(bits)))
+    maps = stored(maps, "marks")
+    place = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
     held = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-    rows = (df.withColumn("_slot", slot(key)).withColumn("_bucket", F.bitmap_bucket_number("_slot"))
-            .join(F.broadcast(bits), "_bucket", "left").withColumn("_held", held))
-    return rows.filter("_held").select(*df.columns), rows.filter("NOT _held").select(*df.columns)
+    rows = (df.withColumn(number, slot(key)).withColumn(bucket, F.bitmap_bucket_number(number))
+            .join(F.broadcast(maps), bucket, "left"))
+    return rows.filter(held).select(*df.columns), rows.filter(~held).select(*df.columns)
 
 
 def without_ids(documents: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -88,9 +94,9 @@ def without_ids(documents: DataFrame, dropped: DataFrame, id_col: str = "doc_id"
 
     Only documents that may be dropped are shuffled.
     """
-    dropped = dropped.toDF("_dropped")
+    dropped = dropped.toDF(*helper_names("dropped"))
     some, rest = split_by_marks(documents, F.col(id_col), dropped)
-    return some.join(dropped, some[id_col] == dropped["_dropped"], "left_anti").unionByName(rest)
+    return some.join(dropped, some[id_col] == dropped[dropped.columns[0]], "left_anti").unionByName(rest)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
@@ -120,6 +126,7 @@ def word_codes(documents: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.nda
     for words in documents:
         parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
         ends.append(ends[-1] + len(words))
+    numbers.default_factory = None  # it refers to the dictionary, which would outlive this call until a garbage collection
     return np.concatenate(parts), np.array(ends, np.int64), list(numbers)
 
 

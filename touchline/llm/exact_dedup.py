@@ -2,9 +2,10 @@
 
 Every text has a 64-bit key. The leading bits of the key choose a bucket of
 the index through a directory, which doubles until no bucket holds more than
-``BUCKET_KEYS`` keys. Each bucket is written by one owner task as a range of
-keys. Texts with equal keys are compared byte by byte; different texts under
-one key are chained in the same bucket.
+``BUCKET_KEYS`` keys. Each bucket belongs to one owner task, which gets one entry
+per text however often the text occurs. Texts with equal keys are compared byte
+by byte; different texts under one key are chained in the bucket. Every row then
+finds its group by looking its key up in the bucket that the directory names.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from touchline.llm.common import read_documents, split_by_marks, stored, without_ids
+from touchline.llm.common import helper_names, read_documents, split_by_marks, stored
 
 # Keys that a bucket holds before the directory splits it.
 BUCKET_KEYS = 20_000
@@ -30,6 +31,10 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def text_key(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
 def directory_depths(counts: dict[int, int], capacity: int = BUCKET_KEYS) -> list[int]:
     """Local depth of every directory entry, for keys counted by their first DIRECTORY_BITS bits.
 
@@ -74,7 +79,7 @@ def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     has a null ``keep_id`` and keeps its rows. Other columns are ignored.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), normalised(F.col(text_col)).alias("text"))
-    digests = stored(rows.select("doc_id", F.xxhash64("text").alias("key"),
+    digests = stored(rows.select("doc_id", text_key(F.col("text")).alias("key"),
                                  F.sha2("text", 256).alias("text_sha256")), "digests")
 
     keys = digests.groupBy("key").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -86,21 +91,19 @@ def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # Grouping by the text itself compares bytes. Each task first reduces its
     # own rows to one per text, so a text of many rows stays a few rows here.
     repeated = keys.filter("group_size > 1").select("key")
-    compared, _ = split_by_marks(rows.withColumn("key", F.xxhash64("text")), F.col("key"), repeated)
+    compared, _ = split_by_marks(rows.withColumn("key", text_key(F.col("text"))), F.col("key"), repeated)
     compared = (compared.groupBy("key", "text")
                 .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                 .select("key", F.sha2("text", 256).alias("entry_sha256"), "keep_id", "group_size"))
     single = keys.filter("group_size = 1").join(compared.select("key").distinct(), "key", "left_anti")
-    chain = F.row_number().over(Window.partitionBy("key").orderBy("entry_sha256")) - 1
-    entries = (compared.withColumn("chain", chain)
-               .unionByName(single.select("key", F.lit(None).cast("string").alias("entry_sha256"), "keep_id",
-                                          "group_size", F.lit(0).alias("chain")))
-               .withColumn("bucket", bucket_of(F.col("key"), depths)))
-    index = stored(entries.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "index")
-
-    same = (digests["key"] == index["key"]) & (
-        index["entry_sha256"].isNull() | (index["entry_sha256"] == digests["text_sha256"]))
-    return digests.join(index, same).select(
+    entries = compared.unionByName(single.select("key", F.lit(None).cast("string").alias("entry_sha256"), "keep_id", "group_size"))
+    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("entry_sha256")) - 1
+    index = stored(entries.withColumn("bucket", bucket_of(F.col("key"), depths)).repartition("bucket")
+                   .withColumn("chain", chain), "index")
+
+    looked_up = digests.withColumn("bucket", bucket_of(F.col("key"), depths))
+    same = F.col("entry_sha256").isNull() | (F.col("entry_sha256") == F.col("text_sha256"))
+    return looked_up.join(index, ["bucket", "key"]).filter(same).select(
         "doc_id", "keep_id", "group_size",
         F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
         "text_sha256", "bucket", "chain")
@@ -109,21 +112,16 @@ def duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of every group of equal texts, with all its columns.
 
-    The row with the largest id stays. Of repeated rows with that id one
-    stays; rows without an id stay only where no row of their group has one.
+    The row with the largest id stays, a row without an id only where no row
+    of its group has one. Rows are told apart by their texts, so ids may
+    repeat. Each task forwards one row of a group at most.
     """
-    groups = stored(duplicate_groups(documents, id_col, text_col), "groups")
-    dropped = groups.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    left = without_ids(documents, dropped, id_col)
-    unclear = groups.filter("group_size > 1").groupBy("keep_id", "text_sha256").agg(
-        F.count_if(F.col("kept") | F.col("doc_id").isNull()).alias("rows")).filter("rows > 1")
-    unclear = stored(unclear.select("text_sha256"), "unclear")
-    if unclear.isEmpty():
-        return left
-    digest = F.sha2(normalised(F.col(text_col)), 256)
-    some, rest = split_by_marks(left, digest, unclear)
+    groups = duplicate_groups(documents, id_col, text_col)
+    repeated = stored(groups.filter("group_size > 1").select("text_sha256").distinct(), "repeated")
+    digest, (place,) = F.sha2(normalised(F.col(text_col)), 256), helper_names("place")
+    some, rest = split_by_marks(documents, digest, repeated)
     first = F.row_number().over(Window.partitionBy(digest).orderBy(F.col(id_col).desc_nulls_last()))
-    return some.withColumn("_first", first).filter("_first = 1").select(*documents.columns).unionByName(rest)
+    return some.withColumn(place, first).filter(F.col(place) == 1).select(*documents.columns).unionByName(rest)
 
 
 def run_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_documents, stored, text_blocks
+from touchline.llm.common import hash_fraction, helper_names, read_documents, stored, text_blocks
 
 # At most about so many labelled texts of each domain are learned from.
 DOMAIN_SAMPLE = 500
@@ -64,9 +64,9 @@ def fit_domains(documents: DataFrame, domains: DataFrame, id_col: str = "doc_id"
     if not sizes:
         return DomainModel([], np.zeros((0, 1 << 16), np.float32))
     names = sorted(sizes)
-    limit = F.element_at(F.create_map(*[F.lit(x) for d in names for x in (d, int(1e6 * min(1, DOMAIN_SAMPLE / sizes[d])))]),
+    limit = F.element_at(F.create_map(*[F.lit(x) for d in names for x in (d, DOMAIN_SAMPLE / sizes[d])]),
                          F.col("_domain"))
-    sample = named.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < limit)
+    sample = named.filter(hash_fraction("_id") < limit)
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text")).join(
         F.broadcast(sample), "_id").select("text", F.col("_domain").alias("domain"))
 
@@ -177,9 +177,10 @@ def mixed(documents: DataFrame, domains: DataFrame, weights: Mapping[str, float]
     model = fit_domains(documents, domains, id_col, text_col)
     member = membership(model, F.col(text_col))
     steps = fit_steps(stored(documents.select(member.alias("member")), "members"), model.domains, weights)
-    rows = documents.select("*", member.alias("_member"))
-    times = copies(rate(F.col("_member"), steps), F.col(id_col))
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*documents.columns)
+    found, copy = helper_names("member", "copy")
+    times = copies(rate(F.col(found), steps), F.col(id_col))
+    return (documents.withColumn(found, member).withColumn(copy, F.explode(F.array_repeat(F.lit(0), times)))
+            .select(*documents.columns))
 
 
 def language_labels(documents: DataFrame) -> DataFrame:

@@ -264,9 +264,17 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of every group of near-duplicates, the one with the smallest id, with all its columns."""
+    """One document of every group of near-duplicates, the one with the smallest id, with all its columns.
+
+    Rows are dropped by id, so an id that stands for several different texts
+    stays: one of them may have no near-duplicate.
+    """
     groups = near_duplicate_groups(documents, id_col, text_col)
-    return without_ids(documents, groups.filter("NOT kept").select("doc_id").distinct(), id_col)
+    copies = stored(groups.filter("NOT kept").select("doc_id").distinct(), "near-copies")
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text"))
+    several = (split_by_marks(texts, F.col("doc_id"), copies)[0].groupBy("doc_id")
+               .agg(F.min("text").alias("low"), F.max("text").alias("high")).filter("low != high"))
+    return without_ids(documents, copies.join(several, "doc_id", "left_anti"), id_col)
 
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_documents
+from touchline.llm.common import hash_fraction, read_documents
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -246,7 +246,7 @@ def labelled_passages(text: str) -> list[tuple[list[str], list[int]]]:
 def learn_field(documents: DataFrame, text_col: str = "text") -> WordField:
     """Learn from the passages of about LABELLED_TEXTS texts, drawn by a hash of the text."""
     marked = documents.select(F.col(text_col).alias("text")).filter(F.col("text").rlike("[0-9@]"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    draw = hash_fraction("text")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +256,7 @@ def learn_field(documents: DataFrame, text_col: str = "text") -> WordField:
                                               pa.array([x for _, x in rows], pa.list_(pa.int32()))], names=["words", "labels"])
 
     n = marked.count()
-    table = (marked.filter(draw < int(1e6 * min(1, LABELLED_TEXTS / max(1, n))))
+    table = (marked.filter(draw < LABELLED_TEXTS / max(1, n))
              .mapInArrow(label, "words array<string>, labels array<int>")).toArrow()
     return fit_field(table.column("words").to_pylist(), table.column("labels").to_pylist())
 

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_documents, stored
+from touchline.llm.common import hash_fraction, read_documents, stored
 
 # A run of credential characters, with dots inside and padding at its end, and the name that it is assigned to, if any.
 # The name is bounded so that long words without blanks take linear time.
@@ -96,8 +96,7 @@ def judged(found: DataFrame, labelled: DataFrame) -> DataFrame:
     n, kinds = labelled.agg(F.count("*"), F.count_distinct("label")).first()
     if kinds < 2:
         return found.withColumns({"score": F.lit(None).cast("double"), "secret": F.lit(True)})
-    draw = F.pmod(F.xxhash64("finding", "doc_id", "place"), F.lit(1_000_000))
-    sample = labelled.filter(draw < int(1e6 * min(1, LABELLED_FINDINGS / n)))
+    sample = labelled.filter(hash_fraction("finding", "doc_id", "place") < LABELLED_FINDINGS / n)
     hasher = FeatureHasher(inputCols=NUMBERS + WORDS, numFeatures=256, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=TREES, maxDepth=8, seed=1,
                                     probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import HashedValues, ascii_words, mix64, read_documents, text_blocks, word_codes
+from touchline.llm.common import HashedValues, ascii_words, hash_fraction, mix64, read_documents, text_blocks, word_codes
 from touchline.sources.tables import table_path
 
 # At most about so many labelled texts of each class are learned from.
-TOXIC_SAMPLE = 2_000
-ORDINARY_SAMPLE = 4_000
+TOXIC_SAMPLE = 3_000
+ORDINARY_SAMPLE = 6_000
 
 # Share of a toxic text's words that its own model writes; ordinary words make up the rest.
 EXPRESSIONS = 0.001
@@ -146,10 +146,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     labelled = labels.select(F.col("doc_id").alias("_id"), "toxic").filter("_id IS NOT NULL AND toxic IS NOT NULL")
     n = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = n.get(1, 0) / max(1, sum(n.values()))
-    draw = F.pmod(F.xxhash64("_id"), F.lit(1_000_000))
-    limit = F.when(F.col("toxic") == 1, int(1e6 * min(1, TOXIC_SAMPLE / max(1, n.get(1, 0))))).otherwise(
-        int(1e6 * min(1, ORDINARY_SAMPLE / max(1, n.get(0, 0)))))
-    sample = labelled.filter(draw < limit)
+    share_of = lambda toxic, most: most / max(1, n.get(toxic, 0))
+    sample = labelled.filter(hash_fraction("_id") < F.when(F.col("toxic") == 1, share_of(1, TOXIC_SAMPLE))
+                             .otherwise(share_of(0, ORDINARY_SAMPLE)))
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text")).join(
         F.broadcast(sample), "_id")  # about TOXIC_SAMPLE + ORDINARY_SAMPLE rows at most
     held = F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) == 0
