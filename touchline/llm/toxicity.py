@@ -89,22 +89,41 @@ class ToxicityModel:
         return np.where([bool(t and t.strip()) for t in texts], scores, self.share)
 
 
-def fit_differences(words: list[bytes], toxic: np.ndarray, ordinary: np.ndarray) -> HashedValues:
-    """Fit both models on distinct words and how often each occurs in toxic and in ordinary texts."""
+def _packed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the words with up to CONTEXT bytes before it and their number, in one integer; and the byte's word."""
     data, word, place = _positions(words)
     told = np.flatnonzero(place > 0)
-    _, first, group = np.unique(_keys(data, place, CONTEXT)[1][told], return_index=True, return_inverse=True)
-    kept = told[first]  # one position for each longest context and byte
-    levels = [tuple(k[kept] for k in _keys(data, place, context)) for context in range(CONTEXT + 1)]
-    p = np.full(len(kept), 1 / 256)
-    for (before, whole), (_, longer) in zip(levels, levels[1:], strict=False):
+    known = np.minimum(place[told], CONTEXT)
+    packed = data[told] | known.astype(np.uint64) << np.uint64(8 * CONTEXT + 8)
+    for i in range(1, CONTEXT + 1):
+        packed |= np.where(known >= i, data[np.maximum(told - i, 0)], np.uint64(0)) << np.uint64(8 * i)
+    return packed, word[told]
+
+
+def _packed_keys(packed: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that ``_keys`` gives for bytes with their contexts."""
+    known = packed >> np.uint64(8 * CONTEXT + 8)
+    before = np.zeros(len(packed), np.uint64)
+    for i in range(context, 0, -1):
+        byte = packed >> np.uint64(8 * i) & np.uint64(255)
+        before = np.where(known >= i, mix64(before * _GOLDEN + byte + np.uint64(1)), before)
+    return before, mix64(before * _GOLDEN + (packed & np.uint64(255)) + np.uint64(512))
+
+
+def fit_differences(packed: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> HashedValues:
+    """Fit both models on distinct bytes with their contexts and how often each occurs in toxic and in ordinary texts."""
+    n = len(packed)
+    p = np.full(n, 1 / 256)
+    before, whole = _packed_keys(packed, 0)
+    for context in range(1, CONTEXT + 1):
+        longer = _packed_keys(packed, context)
         # Continuation counts: in how many longer contexts a byte follows this one.
-        new = _totals(longer, np.ones(len(kept)))[1].astype(float)
+        new = _totals(longer[1], np.ones(n))[1].astype(float)
         p = _discounted(before, whole, new, p)[0]
-    before, whole = levels[-1]
-    seen, unseen, known = np.zeros(len(kept)), np.zeros(len(kept)), np.ones(len(kept), bool)
+        before, whole = longer
+    seen, unseen, known = np.zeros(n), np.zeros(n), np.ones(n, bool)
     for sign, counts in ((1, toxic), (-1, ordinary)):
-        of_class, left = _discounted(before, whole, np.bincount(group, counts[word[told]]), p)
+        of_class, left = _discounted(before, whole, counts, p)
         seen += sign * np.log(of_class)
         unseen += sign * np.log(left)
         known &= left < 1
@@ -132,12 +151,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["word", "toxic", "ordinary"])
 
 
+def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed, word = _packed(batch.column("word").to_pylist())
+        packed, group = np.unique(packed, return_inverse=True)
+        sums = [np.bincount(group, batch.column(c).to_numpy()[word], len(packed)).astype(np.int64) for c in ("toxic", "ordinary")]
+        yield pa.RecordBatch.from_arrays([pa.array(packed.astype(np.int64)), *map(pa.array, sums)], names=["packed", "toxic", "ordinary"])
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text") -> ToxicityModel:
     """Learn from a sample of labelled texts (``labels``: ``doc_id``, ``toxic``).
 
     The sample is chosen by a hash of the id and bounded by TOXIC_SAMPLE and
-    ORDINARY_SAMPLE, so the word counts that reach the driver are bounded too.
+    ORDINARY_SAMPLE, so the counts that reach the driver are bounded too.
     A quarter of it is held back to fit the curve from differences to scores.
     Rows without id or label are left out. Without texts of both classes
     nothing can be learned and every score is the share of toxic labels, 0
@@ -153,12 +180,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         F.broadcast(sample), "_id")  # about TOXIC_SAMPLE + ORDINARY_SAMPLE rows at most
     held = F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) == 0
     counts = (texts.filter(~held).select("text", "toxic").mapInArrow(_word_counts, "word binary, toxic long, ordinary long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toArrow()
+              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+              .mapInArrow(_context_counts, "packed long, toxic long, ordinary long")
+              .groupBy("packed").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toArrow()
     toxic, ordinary = (counts.column(c).to_numpy().astype(float) for c in ("toxic", "ordinary"))
     if not toxic.sum() or not ordinary.sum():
         return ToxicityModel(HashedValues.build(np.zeros(0, np.uint64), np.zeros(0)), share, 0.0,
                              float(np.log(max(share, 1e-9) / max(1 - share, 1e-9))))
-    model = ToxicityModel(fit_differences(counts.column("word").to_pylist(), toxic, ordinary), share)
+    model = ToxicityModel(fit_differences(counts.column("packed").to_numpy().astype(np.uint64), toxic, ordinary), share)
 
     def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
