@@ -32,8 +32,8 @@ _RUNNING_BLANK = re.compile(r"\s (?:\s|\Z)")
 
 # Parts of a text handled at once, and parts whose tokens a worker remembers.
 # Neither changes a result.
-BLOCK_PARTS = 100_000
-REMEMBERED_PARTS = 400_000
+BLOCK_PARTS = 50_000
+REMEMBERED_PARTS = 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:

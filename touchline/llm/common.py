@@ -100,13 +100,18 @@ def without_ids(documents: DataFrame, dropped: DataFrame, id_col: str = "doc_id"
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches with a binary column ``text`` into runs of rows with about ``size`` bytes of text."""
+    """Cut Arrow batches with a binary column ``text`` into runs of rows with about ``size`` bytes of text.
+
+    Memory of finished batches goes back to the system at the end, since the
+    worker process lives on for other work.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
         run = np.cumsum(lengths, dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def ascii_words(text: bytes | None) -> list[bytes]:
