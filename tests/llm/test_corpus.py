@@ -151,6 +151,14 @@ def test_independent_edits_join_through_an_original_in_the_middle(spark):
     assert {r.component_id for r in near_dedup.near_duplicate_groups(table).collect()} == {0}
 
 
+def test_regions_cut_over_tasks_give_the_same_groups(spark, monkeypatch):
+    texts = independent_edits(60, 4) + independent_edits(60, 5)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(near_dedup, "REGION_ROWS", 8)
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(table).collect()}
+    assert found == {i: 0 if i < 61 else 61 for i in range(122)}
+
+
 def test_all_groups_of_a_region_are_compared(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 3_000)
     texts = independent_edits(60, 2) + independent_edits(40, 3)
@@ -344,6 +352,13 @@ def test_rates_reach_the_target_weights(spark):
     assert abs(sums[0] / sum(sums) - 0.5) < 0.01 and found.agg(F.min("rate")).first()[0] >= 0
 
 
+def test_targets_out_of_reach_are_reported(spark):
+    """Both domains have the same members, so their tokens can't be told apart."""
+    members = spark.sql("SELECT struct(10L AS tokens, array(0.5D, 0.5D) AS domains) AS member FROM range(5)")
+    with pytest.warns(UserWarning, match="away from its target"):
+        mixing.fit_steps(members, ["a", "b"], {"a": 0.9, "b": 0.1})
+
+
 def test_pipeline_keeps_one_clean_document_of_each_text(spark, tmp_path, rows):
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))

@@ -8,6 +8,7 @@ domains match their targets in the least-squares sense.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ DOMAIN_SAMPLE = 500
 # power, which lifts small domains.
 SMOOTHING = 0.7
 
-# Fitting ends when every domain is this close to its target.
+# Fitting ends when every domain is this close to its target, or with a
+# warning that names the remaining distance after MAX_STEPS.
 TOLERANCE = 0.001
 MAX_STEPS = 40
 
@@ -141,6 +143,9 @@ def fit_steps(members: DataFrame, domains: list[str], weights: Mapping[str, floa
     while len(steps) < MAX_STEPS and np.abs(now - target).max() > TOLERANCE * target.sum() / len(domains):
         steps.append(((now - target) / np.maximum(held, 1.0)).tolist())
         now = totals(steps)
+    distance = np.abs(now - target).max() / target.sum()
+    if distance * len(domains) > TOLERANCE:
+        warnings.warn(f"after {len(steps)} steps a domain is still {distance:.2%} of all tokens away from its target", stacklevel=2)
     return steps
 
 

@@ -38,6 +38,9 @@ MORE_DEPTH = 2
 # Neighbours on one side that a document is compared with in each order.
 NEIGHBOURS = 4
 
+# Regions of more documents are cut along their order, so that no task holds a whole one.
+REGION_ROWS = 2_000
+
 # Shingles on each side of a comparison within one task, on average.
 BLOCK_SHINGLES = 200_000
 
@@ -209,13 +212,22 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     firsts = linkable.select("doc_id", *same_set, "signature").join(
         sets.select("first_id", *same_set), same_set).filter("doc_id = first_id")
 
-    in_region = Window.partitionBy("region")
-    in_order = in_region.orderBy("rest", "doc_id")
+    places = stored(firsts.select("doc_id", "n_shingles", "signature").mapInArrow(
+        _orders, "region long, rest long, doc_id long, n_shingles long"), "places")
+    # Neighbours are all others in regions of up to NEIGHBOURS + 1 documents.
+    large_regions = stored(places.groupBy("region").agg(
+        F.count("*").alias("members"), F.min(F.struct("doc_id", "n_shingles")).alias("first")).filter(
+        F.col("members") > NEIGHBOURS + 1), "large-regions")
+    wide = F.col("members") > REGION_ROWS
+    cut, whole = split_by_marks(places, F.col("region"), large_regions.filter(wide).select("region"))
+    parts = whole.withColumn("part", F.lit(0)).unionByName(
+        cut.repartitionByRange("region", "rest", "doc_id").withColumn("part", F.spark_partition_id()))
+
+    in_part = Window.partitionBy("region", "part")
+    in_order = in_part.orderBy("rest", "doc_id")
     near = [F.lag(F.struct("doc_id", "n_shingles"), i).over(in_order) for i in range(1, NEIGHBOURS + 1)]
-    hub = F.min(F.struct("doc_id", "n_shingles")).over(in_region)
-    places = firsts.select("doc_id", "n_shingles", "signature").mapInArrow(
-        _orders, "region long, rest long, doc_id long, n_shingles long")
-    neighbours = (places
+    hub = F.min(F.struct("doc_id", "n_shingles")).over(in_part)
+    neighbours = (parts
                   .select("doc_id", "n_shingles", F.array(hub, *near).alias("near"))
                   .select("doc_id", "n_shingles", F.posexplode("near").alias("place", "other")))
     small = F.least("n_shingles", "other.n_shingles")
@@ -225,16 +237,15 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
                   .groupBy(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b"))
                   .agg(F.max(F.col("place") == 0).alias("hub")))
 
-    # Neighbours are all others in regions of up to NEIGHBOURS + 1 documents.
-    large_regions = stored(places.groupBy("region").agg(F.count("*").alias("members")).filter(
-        F.col("members") > NEIGHBOURS + 1), "large-regions")
     crowded = split_by_marks(places.select("region", "doc_id", "n_shingles"), F.col("region"), large_regions.select("region"))[0]
     crowded = stored(crowded.join(large_regions, "region"), "crowded")
     met = crowded.groupBy("doc_id").agg(F.sum("members").alias("met"))
     centres = crowded.join(met, "doc_id").groupBy("region").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
     central = crowded.join(centres, "region").filter("doc_id != centre").select(
         F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b"), F.lit(False).alias("hub"))
-    candidates = stored(candidates.unionByName(central.distinct()), "candidates")
+    firsts_of_cut = crowded.filter(wide & (F.col("first.doc_id") != F.col("doc_id"))).select(
+        F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"), F.lit(True).alias("hub"))
+    candidates = stored(candidates.unionByName(central.distinct()).unionByName(firsts_of_cut.distinct()), "candidates")
 
     ids = candidates.select("a").union(candidates.select("b")).distinct()
     texts, _ = split_by_marks(rows, F.col("doc_id"), ids)
