@@ -10,13 +10,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from touchline.llm import (byte_bpe, exact_dedup, fingerprints, language_model, mixing, near_dedup, personal_data, secrets,
                            sharding, toxicity)
-from touchline.llm.common import hash_fraction, without_ids
+from touchline.llm.common import hash_fraction, small_batches, without_ids
 from touchline.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _slot string"
@@ -101,6 +102,19 @@ def test_samples_of_huge_tables_are_not_empty(spark):
     assert spark.range(1).select((hash_fraction(F.lit(3)) / 1e12 < 1e-11)).first()[0]  # shares far below a millionth count
 
 
+def test_workers_get_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    long = spark.range(300, numPartitions=1).select(F.repeat(F.lit("long text "), 1_000).alias("text"))
+    largest = lambda: long.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+    before = largest()
+    with small_batches(spark, 100_000):
+        assert largest() < 200_000
+    assert largest() == before > 1_000_000
+
+
 def test_directory_doubles_until_no_bucket_is_overfull():
     cells = {c: 10 for c in range(0, 1 << exact_dedup.DIRECTORY_BITS, 64)}
     cells[5] = 100_000  # can't be split below one cell
