@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.byte_bpe import encode_documents
-from touchline.llm.common import read_documents, stored
+from touchline.llm.common import read_documents, small_batches, stored
 from touchline.llm.exact_dedup import drop_duplicates
 from touchline.llm.mixing import language_labels, mixed
 from touchline.llm.near_dedup import drop_near_duplicates
@@ -56,6 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, folder), name)
     return docs
