@@ -36,6 +36,13 @@ def test_blocks_give_the_same_neighbours_as_all_pairs(spark):
             assert found[rows[i][2], rank] == (name, pytest.approx(distance, abs=2e-6))
 
 
+def test_tasks_follow_the_pairs_of_blocks(spark):
+    rows = [("2020-2021", "MF", f"Player {i:03}", i, i % 7, i % 5) for i in range(120)]
+    found = scouting.similar_players(stats(spark, rows), block=2)  # 60 blocks, so 1830 pairs
+    assert found.rdd.getNumPartitions() >= 1830 / scouting.PAIRS_PER_TASK
+    assert found.count() == 1200
+
+
 def test_groups_of_one_missing_positions_and_equal_players(spark):
     rows = [("2020-2021", "GK", "Alone", 1, 1, 1), ("2020-2021", None, "Nowhere", 1, 1, 1),
             ("2020-2021", "FW", "A", 5, 1, None), ("2020-2021", "FW", "B", 5, 1, None), ("2020-2021", "FW", "A", 4, 9, 9)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ PROFILE = [c for c in FEATURE_NAMES if c != "pos"]
 NEIGHBOURS = 10
 # Players in one block of a group; a task compares two blocks at a time.
 BLOCK = 4096
+# Pairs of blocks that a task gets, on average.
+PAIRS_PER_TASK = 8
 
 
 def nearest_between(table: pa.Table, k: int) -> pa.Table:
@@ -53,7 +57,8 @@ def similar_players(stats: DataFrame, k: int = NEIGHBOURS, block: int = BLOCK) -
     Profiles are the 40 numeric features in standard deviations from the
     group's mean, missing values as 0; a feature with one value in the group
     says nothing and is left out. Groups are compared in pairs of blocks, each
-    reduced to ``k`` rows per player before they meet.
+    reduced to ``k`` rows per player before they meet. The number of tasks
+    follows that of the pairs, so a task's memory doesn't grow with a group.
     """
     order = [F.col("avg_mins_per_match").desc_nulls_last(), F.col("squad").asc_nulls_last(), F.col("comp").asc_nulls_last(),
              F.col("matches_played").desc_nulls_last(), F.col("born").asc_nulls_last()]
@@ -74,12 +79,15 @@ def similar_players(stats: DataFrame, k: int = NEIGHBOURS, block: int = BLOCK) -
                .withColumn("first", F.least("block", "partner")).withColumn("second", F.greatest("block", "partner"))
                .drop("partner"))
 
+    pairs = groups.agg(F.sum(F.col("blocks").cast("long") * (F.col("blocks") + 1) / 2)).first()[0] or 0
+    tasks = max(stats.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
+
     def nearest(table: pa.Table) -> pa.Table:
         return nearest_between(table, k)
 
-    pairs = blocked.groupBy("season", "pos", "first", "second").applyInArrow(
+    found = blocked.repartition(tasks, "season", "pos", "first", "second").groupBy("season", "pos", "first", "second").applyInArrow(
         nearest, "season string, pos string, player string, similar_player string, distance double")
-    ranked = top_k_per_group(pairs, ["season", "pos", "player"], [F.col("distance").asc(), F.col("similar_player").asc()], k)
+    ranked = top_k_per_group(found.repartition(tasks, "season", "pos", "player"), ["season", "pos", "player"], [F.col("distance").asc(), F.col("similar_player").asc()], k)
     return ranked.select("season", "pos", "player", "rank", "similar_player", "distance")
 
 
